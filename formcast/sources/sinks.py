@@ -82,7 +82,8 @@ def read_csv_export(spark: SparkSession, root: str, schema: StructType) -> DataF
             .option("mode", "FAILFAST").csv(current_version(spark, root)))
 
 
-def write_json_documents(df: DataFrame, path: str) -> DataFrame:
-    """Write nested documents as JSON lines with explicit nulls; return them read back."""
+def write_json_documents(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
+    """Write nested documents as JSON lines with explicit nulls; return them read back
+    with ``schema`` (default: the written one)."""
     df.write.option("ignoreNullFields", False).json(path)
-    return df.sparkSession.read.schema(df.schema).json(path)
+    return df.sparkSession.read.schema(schema or df.schema).json(path)
