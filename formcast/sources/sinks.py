@@ -69,7 +69,8 @@ def publish_csv(df: DataFrame, root: str, order_by: list[str]) -> str:
     version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = os.path.join(root, version)
     (df.orderBy(*order_by).write
-       .option("header", True).option("dateFormat", "yyyy-MM-dd")
+       .option("header", True)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("dateFormat", "yyyy-MM-dd")
        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss")
        .csv(path))
     _write_marker(df.sparkSession, root, version)
@@ -79,6 +80,7 @@ def publish_csv(df: DataFrame, root: str, order_by: list[str]) -> str:
 def read_csv_export(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Read the current CSV export with declared types (ids keep leading zeros)."""
     return (spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST").csv(current_version(spark, root)))
 
 

@@ -35,12 +35,13 @@ def _norm(v, tol_digits: int):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        # A struct compares as its (field, value) pairs, like a DuckDB struct.
+        return tuple(sorted((str(k), _norm(x, tol_digits)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x, tol_digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, tol_digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, tol_digits) for x in v)
     if isinstance(v, bool):
         return int(v)
     return v
