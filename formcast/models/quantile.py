@@ -1,0 +1,133 @@
+"""Quantile gradient boosting on Spark ML trees.
+
+MLlib's boosted trees accept only squared and absolute loss, so quantile
+models are boosted here with the gradient-tree method of Friedman (2001) for
+the pinball loss. For each level ``alpha`` the model starts at the
+``alpha``-quantile of the target; every round fits a ``DecisionTreeRegressor``
+to the negative gradient ``alpha - 1[y < f]``, then sets each leaf's value to
+the ``alpha``-quantile of the residuals ``y - f`` of its rows and moves ``f``
+by ``step`` times that value.
+
+All three levels advance together: one round fits one tree per level, finds
+the leaf values with one grouped approximate-quantile aggregation per level
+(at most ``2^depth`` groups) and writes the updated rows to the checkpoint
+folder, so the lineage never grows with the number of rounds. Only the leaf
+values, a handful of numbers per tree, reach the driver.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+from dataclasses import dataclass, field
+
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ALPHAS = (0.1, 0.5, 0.9)
+
+
+@dataclass(frozen=True)
+class QuantileSettings:
+    rounds: int = 8
+    depth: int = 4
+    step: float = 0.5
+    min_per_leaf: int = 20
+    seed: int = 42
+    max_bins: int = 64
+    accuracy: int = 10_000
+
+
+def _name(alpha: float) -> str:
+    return f"q{int(round(alpha * 100)):02d}"
+
+
+@dataclass
+class QuantileBoostModel:
+    """Initial values, trees and leaf values per level."""
+    alphas: tuple[float, ...]
+    init: dict[float, float]
+    step: float
+    trees: dict[float, list[DecisionTreeRegressionModel]] = field(default_factory=dict)
+    leaves: dict[float, list[list[float]]] = field(default_factory=dict)
+
+    def _leaf_value(self, alpha: float, t: int, leaf: Column) -> Column:
+        values = F.array(*[F.lit(float(v)) for v in self.leaves[alpha][t]])
+        return F.coalesce(F.element_at(values, leaf.cast("int") + 1), F.lit(0.0))
+
+    def transform(self, df: DataFrame, features: str = "features", prefix: str = "pts_") -> DataFrame:
+        """Add one column per level, ``prefix + q10`` and so on."""
+        out = df
+        sums = {a: F.lit(self.init[a]) for a in self.alphas}
+        temp = []
+        for a in self.alphas:
+            for t, tree in enumerate(self.trees[a]):
+                leaf = f"_leaf_{_name(a)}_{t}"
+                pred = f"_pred_{_name(a)}_{t}"
+                out = tree.copy().setFeaturesCol(features).setLeafCol(leaf).setPredictionCol(pred).transform(out)
+                temp += [leaf, pred]
+                sums[a] = sums[a] + F.lit(self.step) * self._leaf_value(a, t, F.col(leaf))
+        out = out.withColumns({prefix + _name(a): sums[a] for a in self.alphas})
+        return out.drop(*temp)
+
+    def save(self, path: str) -> None:
+        """Trees with Spark ML's writer, the rest as one small JSON document."""
+        spark = SparkSession.getActiveSession()
+        meta = {"alphas": list(self.alphas), "init": {str(a): v for a, v in self.init.items()},
+                "step": self.step, "leaves": {str(a): v for a, v in self.leaves.items()},
+                "trees": {str(a): len(v) for a, v in self.trees.items()}}
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(
+            os.path.join(path, "meta"))
+        for a, trees in self.trees.items():
+            for t, tree in enumerate(trees):
+                tree.write().save(os.path.join(path, _name(a), str(t)))
+
+    @classmethod
+    def load(cls, path: str) -> "QuantileBoostModel":
+        spark = SparkSession.getActiveSession()
+        meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
+        alphas = tuple(meta["alphas"])
+        trees = {a: [DecisionTreeRegressionModel.load(os.path.join(path, _name(a), str(t)))
+                     for t in range(meta["trees"][str(a)])] for a in alphas}
+        return cls(alphas, {a: meta["init"][str(a)] for a in alphas}, meta["step"], trees,
+                   {a: meta["leaves"][str(a)] for a in alphas})
+
+
+def fit_quantile_boost(train: DataFrame, label: str, settings: QuantileSettings = QuantileSettings(),
+                       alphas: tuple[float, ...] = ALPHAS, features: str = "features") -> QuantileBoostModel:
+    """Boost one pinball-loss model per level on ``train`` (``features`` vector, ``label``)."""
+    acc = settings.accuracy
+    y = F.col(label).cast("double")
+    init_row = train.agg(*[F.percentile_approx(y, a, acc).alias(_name(a)) for a in alphas]).first()
+    init = {a: float(init_row[_name(a)]) for a in alphas}
+    work = train.select(features, y.alias("_y"), *[F.lit(init[a]).alias("_f_" + _name(a)) for a in alphas])
+    work = work.checkpoint(eager=True)
+    model = QuantileBoostModel(alphas, init, settings.step, {a: [] for a in alphas}, {a: [] for a in alphas})
+    for t in range(settings.rounds):
+        updates = {}
+        for a in alphas:
+            f = F.col("_f_" + _name(a))
+            grad = F.lit(a) - (F.col("_y") < f).cast("double")
+            learner = DecisionTreeRegressor(
+                featuresCol=features, labelCol="_g", maxDepth=settings.depth,
+                minInstancesPerNode=settings.min_per_leaf, maxBins=settings.max_bins,
+                seed=settings.seed + t, leafCol="_leaf")
+            tree = learner.fit(work.withColumn("_g", grad))
+            leafed = tree.transform(work)
+            values = leafed.groupBy("_leaf").agg(
+                F.percentile_approx(F.col("_y") - f, a, acc).alias("_v")).collect()
+            table = [0.0] * (max((int(r["_leaf"]) for r in values), default=0) + 1)
+            for row in values:
+                table[int(row["_leaf"])] = float(row["_v"])
+            model.trees[a].append(tree)
+            model.leaves[a].append(table)
+            updates[a] = (tree, table)
+        for a, (tree, table) in updates.items():
+            name = _name(a)
+            leaf = f"_leaf_{name}"
+            work = tree.copy().setLeafCol(leaf).setPredictionCol(f"_p_{name}").transform(work)
+            step = F.lit(settings.step) * model._leaf_value(a, len(model.trees[a]) - 1, F.col(leaf))
+            work = work.withColumn("_f_" + name, F.col("_f_" + name) + step).drop(leaf, f"_p_{name}")
+        work = work.checkpoint(eager=True)
+    return model
