@@ -33,14 +33,28 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(df, keys, order, F.max)
 
 
-def clean_lines(box_lines: DataFrame, cluster_by: str | None = None) -> DataFrame:
+# Column sets that jobs keep from the stored lines. Reading only these lets the
+# Parquet scan skip the other columns and keeps the dedupe shuffle narrow.
+TEAM_LINE_COLUMNS = ["league_id", "team_id", "game_date", "matchup", "wl", "pts"]
+PLAYER_LINE_COLUMNS = ["league_id", "team_id", "game_date", "matchup", "minutes", "pts", "season"]
+STATE_LINE_COLUMNS = ["league_id", "team_id", "game_date", "minutes", "pts", "fg_pct", "plus_minus"]
+REPORT_LINE_COLUMNS = ["player_name", "league_id", "team_id", "game_date", "matchup", "wl", "pts"]
+
+
+def clean_lines(box_lines: DataFrame, cluster_by: str | None = None,
+                columns: list[str] | None = None) -> DataFrame:
     """Stored stat lines reduced to one per (player_id, game_id), the earliest
     loaded version winning; exact repeats collapse.
 
-    ``cluster_by`` hash-partitions the raw lines on one column before the
-    dedupe, so a following window or join on that column reuses the shuffle
-    instead of adding a second one.
+    ``columns`` keeps only those columns (with the keys and ``loaded_at``), in
+    table order; versions loaded at the same instant are then ordered by the
+    kept columns in table order. ``cluster_by`` hash-partitions the raw lines
+    on one column before the dedupe, so a following window or join on that
+    column reuses the shuffle instead of adding a second one.
     """
+    if columns is not None:
+        keep = {"player_id", "game_id", "loaded_at", *columns}
+        box_lines = box_lines.select(*[c for c in box_lines.columns if c in keep])
     if cluster_by:
         box_lines = box_lines.repartition(cluster_by)
     return earliest_per_key(box_lines, ["player_id", "game_id"], ["loaded_at"])
