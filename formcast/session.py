@@ -58,3 +58,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared work folder."""
     return os.path.join(shared_dir(spark), "formcast", job, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Use it where one intermediate feeds several branches of a plan: the branches
+    then read the stored copy (its partitioning is kept, so joins on the same key
+    need no new shuffle) instead of each recomputing it, and the lineage is cut.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
