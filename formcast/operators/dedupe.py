@@ -48,16 +48,16 @@ def clean_lines(box_lines: DataFrame, cluster_by: str | None = None,
 
     ``columns`` keeps only those columns (with the keys and ``loaded_at``), in
     table order; versions loaded at the same instant are then ordered by the
-    kept columns in table order. ``cluster_by`` hash-partitions the raw lines
-    on one column before the dedupe, so a following window or join on that
-    column reuses the shuffle instead of adding a second one.
+    kept columns in table order. The dedupe aggregates partially on every
+    mapper, so many copies of one key are reduced before they are shuffled.
+    ``cluster_by`` then hash-partitions the deduplicated lines on one column,
+    so stored copies and later joins or windows on it need no new shuffle.
     """
     if columns is not None:
         keep = {"player_id", "game_id", "loaded_at", *columns}
         box_lines = box_lines.select(*[c for c in box_lines.columns if c in keep])
-    if cluster_by:
-        box_lines = box_lines.repartition(cluster_by)
-    return earliest_per_key(box_lines, ["player_id", "game_id"], ["loaded_at"])
+    deduped = earliest_per_key(box_lines, ["player_id", "game_id"], ["loaded_at"])
+    return deduped.repartition(cluster_by) if cluster_by else deduped
 
 
 def current_forecasts(forecast_log: DataFrame) -> DataFrame:
