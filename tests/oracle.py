@@ -8,7 +8,6 @@ import os
 
 import duckdb
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 TABLES = ("box_lines", "boxscore_docs", "schedule_docs", "scoreboard_docs", "teams",
           "forecast_log", "win_calls")
