@@ -76,3 +76,36 @@ def shrunk_mean(c: str, w: WindowSpec, prior: Column, weight: float = 5.0) -> Co
     rows held it: (sum + weight * prior) / (count + weight); null on the first row."""
     frame = previous(w, None)
     return (F.sum(F.col(c)).over(frame) + F.lit(weight) * prior) / (F.count(F.col(c)).over(frame) + F.lit(weight))
+
+
+HALO = 10
+
+
+def range_chunks(df: DataFrame, key: str, order: Sequence[str], chunks: int, halo: int = HALO):
+    """Split each key's rows into ordered chunks for windows over a very large key.
+
+    Rows are range-partitioned on (key, order), so one key's rows spread over
+    consecutive chunks; the chunk assignment is stored once so it stays fixed.
+    Returns ``(rows, totals)``: ``rows`` holds every row with ``_chunk`` and
+    ``_halo = False`` plus, for each chunk, copies of the key's ``halo`` newest
+    earlier rows with ``_halo = True``; ``totals`` has per (key, _chunk) the row
+    count before the chunk (``_rows_before``). A window over (key, _chunk)
+    then sees up to ``halo`` earlier rows, enough for frames reaching that far back.
+    """
+    from formcast.session import materialize
+
+    ranged = materialize(df.repartitionByRange(chunks, key, *order)
+                         .withColumn("_chunk", F.spark_partition_id()))
+    newest_first = Window.partitionBy(key, "_chunk").orderBy(*[F.col(c).desc() for c in order])
+    tail = ranged.withColumn("_from_end", F.row_number().over(newest_first)).filter(F.col("_from_end") <= halo)
+    # A key's chunks are consecutive, so the next ``halo`` chunks are the only ones that can need these rows.
+    shifted = tail.withColumn("_target", F.explode(F.sequence(F.col("_chunk") + 1, F.col("_chunk") + halo)))
+    pick = Window.partitionBy(key, "_target").orderBy(*[F.col(c).desc() for c in order])
+    halo_rows = (shifted.withColumn("_pick", F.row_number().over(pick)).filter(F.col("_pick") <= halo)
+                 .drop("_chunk", "_from_end", "_pick").withColumnRenamed("_target", "_chunk")
+                 .withColumn("_halo", F.lit(True)))
+    rows = ranged.withColumn("_halo", F.lit(False)).unionByName(halo_rows.select(*ranged.columns, "_halo"))
+    sizes = ranged.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sizes.withColumn("_rows_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return rows, totals
