@@ -1,8 +1,8 @@
 """Near-duplicate classes by an exact n-gram Jaccard join with vertical partitioning.
 
 Every n-gram has a place in one global order: rare before frequent, then by hash. Two sets
-as similar as asked share one of the first few n-grams of each set, so only these choose
-candidates. The order is then cut into fragments. Each fragment of two candidate sets is
+as similar as asked share several of the leading n-grams of each set, so only these choose
+candidates, and only sets that share enough of them with others. The order is then cut into fragments. Each fragment of two candidate sets is
 intersected on its own, in another task, and the partial overlaps are summed per pair.
 
 Groups are never expanded into all pairs. Equal sets are one class from the start. Classes
@@ -22,13 +22,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from formcast.llm.components import components
 from formcast.llm.counters import summed_tables
-from formcast.llm.store import stored
+from formcast.llm.store import small_or_shuffled, stored
 from formcast.llm.text import Words, lists, mix, slices, window_hashes
+from formcast.session import materialize
 from formcast.sources.tables import read_table
 
-COUNTER_BITS = 18
+COUNTER_BITS = 20
 FRAGMENT_BITS = 3
 HUB_ROUNDS = 3
+# Similar sets share this many of their leading n-grams, unless they are small.
+LEAD_SHARED = 4
+# Members that one hub is compared with in a round, about.
+HUB_MEMBERS = 1000
 
 
 def _ngrams(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +94,8 @@ def _signatures(docs: DataFrame, n: int, percent: int, levels: np.ndarray) -> Da
             for part in slices(batch):
                 grams, size = _ordered_sets(part, n, levels)
                 start = np.concatenate([[0], np.cumsum(size)])
-                lead = np.where(size > 0, size - (size * percent + 99) // 100 + 1, 0)
+                alike = (size * percent + 99) // 100
+                lead = size - alike + np.minimum(alike, LEAD_SHARED)
                 rank = np.arange(len(grams)) - np.repeat(start[:-1], size)
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "n_shingles": pa.array(size.astype(np.int64)),
@@ -101,7 +107,11 @@ def _signatures(docs: DataFrame, n: int, percent: int, levels: np.ndarray) -> Da
 
 
 def _fragments(docs: DataFrame, n: int) -> DataFrame:
-    """Each document's n-gram set cut by the leading bits of the hashes, empty pieces too."""
+    """Each document's n-gram set cut by the leading bits of the hashes, empty pieces too.
+
+    A piece holds the next 32 bits of each n-gram's hash. It stays where its node and number put
+    it, so comparing pairs moves only the pairs' own sets.
+    """
     pieces = 1 << FRAGMENT_BITS
     flat = np.zeros(1 << COUNTER_BITS, np.uint8)
 
@@ -115,19 +125,19 @@ def _fragments(docs: DataFrame, n: int) -> DataFrame:
                     "node": pa.array(np.repeat(_node(grams, np.concatenate([[0], np.cumsum(size)])), pieces)),
                     "size": pa.array(np.repeat(size, pieces).astype(np.int64)),
                     "fragment": pa.array(np.tile(np.arange(pieces, dtype=np.int32), part.num_rows)),
-                    "grams": lists(grams.view(np.int64),
+                    "grams": lists((grams >> np.uint64(32 - FRAGMENT_BITS)).astype(np.uint32).view(np.int32),
                                    np.bincount(place, minlength=part.num_rows * pieces))})
 
     return docs.select("text").mapInArrow(
-        cut, "node bigint, size bigint, fragment int, grams array<bigint>")
+        cut, "node bigint, size bigint, fragment int, grams array<int>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough, from the summed partial overlaps."""
     left, right = (sets.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), "fragment",
                                F.col("grams").alias(f"grams_{x}")) for x in "ab")
-    return (pairs.join(left, "a").join(right, ["b", "fragment"])
-            .where(f"least(size_a, size_b) * 100 >= greatest(size_a, size_b) * {percent}")
+    pieces = F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))).alias("fragment")
+    return (pairs.select("a", "b", pieces).join(left, ["a", "fragment"]).join(right, ["b", "fragment"])
             .withColumn("shared", F.size(F.array_intersect("grams_a", "grams_b")))
             .groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
             .where(f"100 * shared >= {percent} * (size_a + size_b - shared)").select("a", "b"))
@@ -145,31 +155,40 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     filled = signed.where("n_shingles > 0")
     first = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     leads = (filled.join(first, ["node", "doc_id"], "left_semi")
-             .select("node", F.explode("lead").alias("gram")))
-    shared = leads.groupBy("gram").count().where("count > 1").select("gram")
-    near = stored(leads.join(shared, "gram").distinct(), "ngram-candidates")
+             .select("node", "n_shingles", F.explode("lead").alias("gram")))
+    shared = stored(leads.groupBy("gram").count().where("count > 1").select("gram"), "ngram-repeated")
+    near = stored(leads.join(small_or_shuffled(shared), "gram").distinct(), "ngram-shared")
+    enough = (near.groupBy("node", "n_shingles").count()
+              .where(f"count >= {LEAD_SHARED} or n_shingles < {2 * LEAD_SHARED}").select("node"))
+    near = stored(near.join(enough, "node").withColumnRenamed("n_shingles", "size"), "ngram-candidates")
 
-    wanted = near.select("node").distinct().join(first, "node").select("doc_id").distinct()
-    sets = stored(_fragments(docs.join(wanted, "doc_id"), n).dropDuplicates(["node", "fragment"]),
-                  "ngram-fragments")
+    wanted = stored(near.select("node").distinct().join(first, "node").select("doc_id").distinct(), "ngram-wanted")
+    sets = materialize(_fragments(docs.join(small_or_shuffled(wanted), "doc_id"), n)
+                       .repartition("node", "fragment").dropDuplicates(["node", "fragment"]))
 
     links = tried = None
     reached = near.select("node").distinct().withColumn("component", F.col("node"))
     for turn in range(HUB_ROUNDS + 1):
         apart = near.join(reached, "node")
-        split = (apart.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low != high").select("gram"))
+        split = (apart.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.count(F.lit(1)).alias("members"))
+                 .where("low != high").select("gram", "members"))
         apart = stored(apart.join(split, "gram"), "ngram-apart")
         if not apart.head(1):
             break
         if turn < HUB_ROUNDS:
             order = F.xxhash64("node", F.lit(turn), F.col("gram") % 2)
-            hubs = apart.groupBy("gram").agg(F.min_by(F.struct("node", "component"), order).alias("hub"))
-            pairs = (apart.join(hubs, "gram").where("component != hub.component")
-                     .select("node", F.col("hub.node").alias("other")))
+            # Large groups are dealt to several hubs, which later rounds compare with each other.
+            apart = apart.withColumn("deal", F.pmod(F.xxhash64("node", F.lit(turn)),
+                                                    F.floor(F.col("members") / HUB_MEMBERS) + 1))
+            hubs = apart.groupBy("gram", "deal").agg(F.min_by(F.struct("node", "component", "size"), order).alias("hub"))
+            pairs = (apart.join(hubs, ["gram", "deal"]).where("component != hub.component")
+                     .select("node", "size", F.col("hub.node").alias("other"), F.col("hub.size").alias("other_size")))
         else:
-            others = apart.select("gram", F.col("node").alias("other"), F.col("component").alias("far"))
-            pairs = apart.join(others, "gram").where("component < far").select("node", "other")
+            others = apart.select("gram", F.col("node").alias("other"), F.col("component").alias("far"),
+                                  F.col("size").alias("other_size"))
+            pairs = apart.join(others, "gram").where("component < far")
+        pairs = pairs.where(f"least(size, other_size) * 100 >= greatest(size, other_size) * {percent}")
         pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")

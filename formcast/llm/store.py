@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from formcast.session import run_dir
 
@@ -16,3 +16,11 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def small_or_shuffled(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of a few columns for broadcast if it has at most ``rows`` rows.
+
+    A larger one is joined by shuffling both sides.
+    """
+    return F.broadcast(table) if table.count() <= rows else table
