@@ -42,7 +42,7 @@ class ItemIndex:
         self.ids = [items[k][0] for k in order]
         self.words = [hashes[words.word_at[k]:words.word_at[k + 1]] for k in order]
         self.trigrams = [window_hashes(w, 3) for w in self.words]
-        sizes = np.array([len(w) for w in self.words])
+        sizes = np.array([len(w) for w in self.words], np.int64)
         self.step = int(sizes.max()) if len(sizes) else 1
         self.terms = np.unique(np.concatenate([*self.words, np.zeros(0, np.uint64)]))
         item = np.repeat(np.arange(len(sizes)), sizes)

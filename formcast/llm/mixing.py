@@ -119,24 +119,24 @@ def with_rates(frame: DataFrame, steps: list[np.ndarray]) -> DataFrame:
 def fit_rates(frame: DataFrame, targets: dict[str, float], tolerance: float = 0.002) -> list[np.ndarray]:
     """The steps of projected gradient that bring the domains' token shares to ``targets``.
 
-    The total number of tokens stays as it is. Stops when no domain is off by more than
-    ``tolerance`` of it.
+    The total number of tokens stays as it is. A step is scaled by the domains' overlap among the
+    documents still in use, whose rates can answer it. Stops when no domain is off by more than
+    ``tolerance`` of the total.
     """
     k = range(len(DOMAINS))
     share = [F.col("domains")[i] for i in k]
-    sums = frame.agg(F.sum("tokens").alias("all"), *(F.sum(F.col("tokens") * share[i] * share[j]).alias(f"s{i}_{j}")
-                                                     for i in k for j in k)).first()
-    if not sums["all"]:
-        return []
-    # Scaled by the domains' overlap, a step of 1 is safe and reaches the target if no rate is cut.
-    scale = np.linalg.pinv(np.array([[sums[f"s{i}_{j}"] for j in k] for i in k]) / sums["all"], rcond=1e-9)
+    used = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
     goal, steps = np.array([targets[name] for name in DOMAINS]), []
     for _ in range(STEPS):
-        now = with_rates(frame, steps).agg(*(F.sum(F.col("rate") * F.col("tokens") * x) for x in share)).first()
-        off = np.array(now) / sums["all"] - goal
+        sums = with_rates(frame, steps).agg(F.sum("tokens"), *(F.sum(F.col("rate") * F.col("tokens") * x) for x in share),
+                                            *(F.sum(used * share[i] * share[j]) for i in k for j in k)).first()
+        if not sums[0]:
+            break
+        now = np.array(sums[1:]) / sums[0]
+        off = now[:len(goal)] - goal
         if np.abs(off).max() <= tolerance:
             break
-        steps.append(scale @ off)
+        steps.append(np.linalg.pinv(now[len(goal):].reshape(len(goal), -1), rcond=1e-9) @ off)
     return steps
 
 

@@ -21,8 +21,6 @@ all go. A text shorter than a window stays whole. An empty table gives an empty
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -152,12 +150,15 @@ def _once(frame: DataFrame, length: int, short: int, choose, name: str) -> DataF
 def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     """Remove each word covered by a window of ``length`` words that occurs more than once.
 
-    ``docs`` needs ``text``; its other columns are kept. Adds ``n_words``, ``n_removed`` and
-    ``kept_text``, the words left joined by one space.
+    ``docs`` needs ``doc_id`` and ``text``; its other columns are kept. Adds ``n_words``,
+    ``n_removed`` and ``kept_text``, the words left joined by one space, in place of columns of
+    these names.
     """
     short = (2 * length + 3) // 3
-    keep = docs.columns
-    rows = docs.withColumn("row_key", F.xxhash64(*[c for c in ("doc_id", "text") if c in keep]))
+    docs = docs.drop("n_words", "n_removed", "kept_text")
+    # The other columns travel as one, so their names cannot clash with the search's own.
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text",
+                       F.struct(*(c for c in docs.columns if c != "text")).alias("rest"))
     texts = rows.select("row_key", "text")
     once = _once(texts, length, short, lambda w: (w.anchor, short), "short").drop("first_short")
     dealt = rows.repartition("row_key").join(once, "row_key", "left")
@@ -175,14 +176,15 @@ def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
                 found = _Windows(part, length, short)
                 removed, texts = found.kept()
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(c) for c in keep]
-                    + [pa.array(found.words.count.astype(np.int64)), pa.array(removed.astype(np.int64)),
-                       pa.array(texts, pa.binary()).cast(pa.string())],
-                    names=[*keep, "n_words", "n_removed", "kept_text"])
-
-    schema = docs.limit(0).withColumns({"n_words": F.lit(0).cast("bigint"), "n_removed": F.lit(0).cast("bigint"),
-                                        "kept_text": F.lit("")}).schema
-    return dealt.mapInArrow(strip, schema)
+                    [part.column("text"), part.column("rest"), pa.array(found.words.count.astype(np.int64)),
+                     pa.array(removed.astype(np.int64)), pa.array(texts, pa.binary()).cast(pa.string())],
+                    names=["text", "rest", "n_words", "n_removed", "kept_text"])
+
+    schema = rows.select("text", "rest", F.lit(0).cast("bigint").alias("n_words"),
+                         F.lit(0).cast("bigint").alias("n_removed"), F.lit("").alias("kept_text")).schema
+    return dealt.mapInArrow(strip, schema).select(
+        *(F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns),
+        "n_words", "n_removed", "kept_text")
 
 
 def document_remainders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,11 +92,13 @@ def merged(*groups: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
 def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 30) -> np.ndarray:
     """The probability that each row is toxic, from a row by voter matrix of matches.
 
-    A voter that does not match abstains, which counts for nothing. Voters start as better than
-    chance. Voters that match the same row share their weight as far as they are correlated among
-    toxic rows.
+    A voter that does not match abstains; a row on which all abstain is evidence against toxicity,
+    as strong as the voters together cover toxic rows. Voters start as better than chance. Voters
+    that match the same row share their weight as far as they are correlated among toxic rows.
     """
+    votes = np.column_stack([votes, votes.sum(axis=1) == 0])
     rate = np.tile([[0.001], [0.2]], votes.shape[1])
+    rate[:, -1] = 0.95, 0.1
     weight = np.ones(votes.shape)
     votes = votes.astype(float)
     for turn in range(rounds):
@@ -104,8 +106,8 @@ def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 30) -> np.nd
         posterior = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
         for k, share in enumerate((1 - posterior, posterior)):
             rate[k] = (share @ votes + (0.01, 0.5)[k]) / (share.sum() + 5)
-        rate[1] = np.maximum(rate[1], rate[0] * 1.5)
-        rate = np.clip(rate, 1e-5, 0.95)
+        rate[1, :-1] = np.maximum(rate[1, :-1], rate[0, :-1] * 1.5)
+        rate = np.clip(rate, 1e-5, 0.999)
         if turn == 0 or turn == rounds // 2:
             apart = (votes - rate[1]) * posterior[:, None] ** 0.5
             spread = apart.T @ apart
@@ -169,6 +171,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROWS) -
 
     got = sample.select("text", "label").mapInArrow(vote, "label int, votes binary").toArrow()
     width = 3 + sum(map(len, blank.stems.values()))
+    if not got.num_rows:
+        return ToxicityModel(blank.lexicon, blank.stems, np.eye(1, width, 1)[0] * 5 - np.eye(1, width)[0] * 3)
     # One made-up toxic row with a lexicon word keeps its weight where no labelled text has one.
     rows = np.concatenate([np.frombuffer(b"".join(got.column("votes").to_pylist()), np.uint8).reshape(-1, width),
                            np.eye(1, width, 1, dtype=np.uint8) + np.eye(1, width, 0, dtype=np.uint8)])

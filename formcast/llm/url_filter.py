@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from formcast.sources.tables import read_table
 
 # Words that mark a host as unwanted.
-UNWANTED = ("adult", "casino", "escort", "gambling", "malware", "phishing", "pills", "poker", "porn",
+UNWANTED = ("adult", "bets", "betting", "casino", "escort", "gambling", "malware", "phishing", "pills", "poker", "porn",
             "sex", "slots", "spam", "viagra", "warez", "xxx")
 # Longest match wins; a rule covers its host and subdomains where the path begins alike.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -89,13 +89,32 @@ class WordSplitter:
         return out + [f"/{w}" for part in _LETTERS.findall(path.lower()) for w in self.split(part)]
 
 
+def _is_joined(run: str, count: int, words: dict[str, int]) -> bool:
+    """Whether ``run`` is two or more of ``words`` in a row, each of three letters and ``count`` or more."""
+    reached = {0}
+    for end in range(3, len(run) + 1):
+        if any(at in reached and words.get(run[at:end], 0) >= count for at in range(end - 2)):
+            reached.add(end)
+    return len(run) in reached
+
+
 def fit_splitter(urls: DataFrame) -> WordSplitter:
-    """Count the letter runs of all hosts and paths; the model keeps the commonest ``VOCABULARY``."""
+    """Count the letter runs of all hosts and paths; the model keeps the commonest ``VOCABULARY``.
+
+    A run that splits into words of three letters or more, each at least as common, is a
+    concatenated name and no word.
+    """
     runs = F.regexp_extract_all(F.concat_ws("/", "host", F.lower("path")), F.lit("([a-z]+)"))
     counts = (urls.select(F.explode(runs).alias("word")).where(F.length("word").between(2, LONGEST_WORD))
               .groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY).collect())
     known = {r.word: r["count"] for r in counts}
-    return WordSplitter({**{w: max(known.values(), default=1) // 100 + 1 for w in UNWANTED}, **known})
+    floor = max(known.values(), default=1) // 100 + 1
+    known |= {w: max(floor, known.get(w, 0)) for w in UNWANTED}
+    words: dict[str, int] = {}
+    for run in sorted(known, key=lambda w: (len(w), w)):
+        if not _is_joined(run, known[run], words):
+            words[run] = known[run]
+    return WordSplitter(words)
 
 
 @dataclass
