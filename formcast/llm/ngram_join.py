@@ -2,8 +2,11 @@
 
 Every n-gram has a place in one global order: rare before frequent, then by hash. Two sets
 as similar as asked share several of the leading n-grams of each set, so only these choose
-candidates, and only sets that share enough of them with others. The order is then cut into fragments. Each fragment of two candidate sets is
-intersected on its own, in another task, and the partial overlaps are summed per pair.
+candidates, and only sets that share enough of them with others. The place of an n-gram in a set
+bounds the size of the sets with which it can be the first one shared: where many texts hold the
+same passage, those with too much text of their own are left out before any pairs are made. The
+order is then cut into fragments. Each fragment of two candidate sets is intersected on its own,
+in another task, and the partial overlaps are summed per pair.
 
 Groups are never expanded into all pairs. Equal sets are one class from the start. Classes
 that share an n-gram are first compared with a few hubs and joined where similar; only
@@ -18,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from formcast.llm.components import components
 from formcast.llm.counters import summed_tables
@@ -87,8 +90,23 @@ def _node(grams: np.ndarray, start: np.ndarray) -> np.ndarray:
     return mix(total[start[1:]] - total[start[:-1]] + np.diff(start).astype(np.uint64)).view(np.int64)
 
 
+def _parities(grams: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Per set, 256 bits: whether an odd number of its n-grams has that number in the last 8 bits.
+
+    Two sets differ in as many n-grams as bits, or more.
+    """
+    bit = np.uint64(1) << (grams & np.uint64(63))
+    word = (grams >> np.uint64(6)) & np.uint64(3)
+    filled = np.diff(start) > 0
+    out = np.zeros((len(filled), 4), np.uint64)
+    for k in range(4):
+        if filled.any():
+            out[filled, k] = np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), start[:-1][filled])
+    return out.view(np.int64)
+
+
 def _signatures(docs: DataFrame, n: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Per row: size and fingerprint of its n-gram set, and the n-grams that choose candidates."""
+    """Per row: size, fingerprint and parities of its n-gram set, and the n-grams that choose candidates."""
     def sign(batches):
         for batch in batches:
             for part in slices(batch):
@@ -100,10 +118,11 @@ def _signatures(docs: DataFrame, n: int, percent: int, levels: np.ndarray) -> Da
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "n_shingles": pa.array(size.astype(np.int64)),
                     "node": pa.array(_node(grams, start)),
+                    "bits": lists(_parities(grams, start).ravel(), np.full(part.num_rows, 4)),
                     "lead": lists(grams[rank < np.repeat(lead, size)].view(np.int64), lead)})
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, node bigint, lead array<bigint>")
+        sign, "doc_id bigint, n_shingles bigint, node bigint, bits array<bigint>, lead array<bigint>")
 
 
 def _fragments(docs: DataFrame, n: int) -> DataFrame:
@@ -143,6 +162,17 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(f"100 * shared >= {percent} * (size_a + size_b - shared)").select("a", "b"))
 
 
+def _largest_partner(size: Column, place: Column, percent: int) -> Column:
+    """The size up to which a similar set can have the n-gram at ``place`` as the first one shared."""
+    return F.floor((size - place) * (100 + percent) / percent - size + 1e-6).cast("bigint")
+
+
+def _within_reach(near: DataFrame) -> DataFrame:
+    """Leave out n-grams of sets for which every set with the same n-gram is too large."""
+    least = near.groupBy("gram").agg(F.min("size").alias("least"), F.count(F.lit(1)).alias("members"))
+    return near.join(least.where("members > 1"), "gram").where("reach >= least").drop("least", "members")
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Classes of documents tied by links between sets of word ``n``-grams.
 
@@ -155,12 +185,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     filled = signed.where("n_shingles > 0")
     first = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     leads = (filled.join(first, ["node", "doc_id"], "left_semi")
-             .select("node", "n_shingles", F.explode("lead").alias("gram")))
+             .select("node", F.col("n_shingles").alias("size"), F.posexplode("lead").alias("place", "gram"))
+             .withColumn("reach", _largest_partner(F.col("size"), F.col("place"), percent)).drop("place"))
     shared = stored(leads.groupBy("gram").count().where("count > 1").select("gram"), "ngram-repeated")
     near = stored(leads.join(small_or_shuffled(shared), "gram").distinct(), "ngram-shared")
-    enough = (near.groupBy("node", "n_shingles").count()
-              .where(f"count >= {LEAD_SHARED} or n_shingles < {2 * LEAD_SHARED}").select("node"))
-    near = stored(near.join(enough, "node").withColumnRenamed("n_shingles", "size"), "ngram-candidates")
+    enough = (near.groupBy("node", "size").count()
+              .where(f"count >= {LEAD_SHARED} or size < {2 * LEAD_SHARED}").select("node"))
+    near = stored(_within_reach(_within_reach(near.join(enough, "node"))), "ngram-candidates")
 
     wanted = stored(near.select("node").distinct().join(first, "node").select("doc_id").distinct(), "ngram-wanted")
     sets = materialize(_fragments(docs.join(small_or_shuffled(wanted), "doc_id"), n)
@@ -171,24 +202,30 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     for turn in range(HUB_ROUNDS + 1):
         apart = near.join(reached, "node")
         split = (apart.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.count(F.lit(1)).alias("members"))
-                 .where("low != high").select("gram", "members"))
-        apart = stored(apart.join(split, "gram"), "ngram-apart")
+                                           F.min("size").alias("least"), F.count(F.lit(1)).alias("members"))
+                 .where("low != high").select("gram", "least", "members"))
+        apart = stored(apart.join(split, "gram").where("reach >= least").drop("least"), "ngram-apart")
         if not apart.head(1):
             break
         if turn < HUB_ROUNDS:
-            order = F.xxhash64("node", F.lit(turn), F.col("gram") % 2)
+            # The smallest set has the least text of its own beside what a group shares.
+            order = F.struct(F.col("size") if turn == 0 else F.lit(0), F.xxhash64("node", F.lit(turn), F.col("gram") % 2))
             # Large groups are dealt to several hubs, which later rounds compare with each other.
             apart = apart.withColumn("deal", F.pmod(F.xxhash64("node", F.lit(turn)),
                                                     F.floor(F.col("members") / HUB_MEMBERS) + 1))
-            hubs = apart.groupBy("gram", "deal").agg(F.min_by(F.struct("node", "component", "size"), order).alias("hub"))
-            pairs = (apart.join(hubs, ["gram", "deal"]).where("component != hub.component")
-                     .select("node", "size", F.col("hub.node").alias("other"), F.col("hub.size").alias("other_size")))
+            hubs = apart.groupBy("gram", "deal").agg(F.min_by(F.struct("node", "component", "size", "reach"), order).alias("hub"))
+            pairs = (apart.join(hubs, ["gram", "deal"])
+                     .where("component != hub.component and size <= hub.reach and hub.size <= reach")
+                     .select("node", F.col("hub.node").alias("other")))
         else:
-            others = apart.select("gram", F.col("node").alias("other"), F.col("component").alias("far"),
-                                  F.col("size").alias("other_size"))
-            pairs = apart.join(others, "gram").where("component < far")
-        pairs = pairs.where(f"least(size, other_size) * 100 >= greatest(size, other_size) * {percent}")
+            apart = apart.join(signed.select("node", "bits").dropDuplicates(["node"]), "node")
+            others = apart.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("component", "size", "reach", "bits")),
+                                  F.col("node").alias("other"))
+            differ = sum(F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other_bits")[k])) for k in range(4))
+            pairs = apart.join(others, "gram").where(
+                (F.col("component") < F.col("other_component")) & (F.col("size") <= F.col("other_reach"))
+                & (F.col("other_size") <= F.col("reach"))
+                & (differ * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)))
         pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
