@@ -161,11 +161,12 @@ def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
                        F.struct(*(c for c in docs.columns if c != "text")).alias("rest"))
     texts = rows.select("row_key", "text")
     once = _once(texts, length, short, lambda w: (w.anchor, short), "short").drop("first_short")
+    # Every level reads all columns of the dealt rows, so that one shuffle of the texts serves them all.
     dealt = rows.repartition("row_key").join(once, "row_key", "left")
-    once = _once(dealt.select("row_key", "text", "once_short"), length, short,
+    once = _once(dealt, length, short,
                  lambda w: (w.repeated_anchors(), 2 * short), "double")
     dealt = dealt.join(once, "row_key", "left")
-    once = _once(dealt.select("row_key", "text", "once_short", "once_double", "first_double"), length, short,
+    once = _once(dealt, length, short,
                  lambda w: (w.unsure() | w.repeated(w.listed("first_double")), length),
                  "full").drop("first_full")
     dealt = dealt.join(once, "row_key", "left")
