@@ -2,9 +2,10 @@
 
 A document first has to pass rules on its own text: enough words, and not mostly repeated ones.
 Then lines that many documents of one host share are taken for boilerplate: lines are normalised
-and hashed, the distinct documents with each line are counted per host, lines above the limit
+and hashed, the distinct documents with each line are counted per host, lines that reach the limit
 are removed, and a document with too few words left is rejected. Copies of one text count as
-one document, so a text is not boilerplate because it was copied.
+one document, so a text is not boilerplate because it was copied. The limit is a number of
+documents, the same for every host, so boilerplate of a large host is found as well.
 
 Null texts have no words and fail. A null host is a host of its own. Repeated rows are judged
 each. An empty table gives an empty result. Positions of words are exact up to 16 million
@@ -81,27 +82,25 @@ def text_figures(docs: DataFrame) -> DataFrame:
     return measured.select("*", "of_words.*").drop("of_words")
 
 
-def shared_lines(lines: DataFrame, least_documents: int, share: float) -> DataFrame:
-    """``host`` and ``line`` of lines in more than ``share`` of a host's distinct documents."""
+def shared_lines(lines: DataFrame, least_documents: int) -> DataFrame:
+    """``host`` and ``line`` of lines in ``least_documents`` or more distinct documents of a host."""
     distinct = lines.select("host", "line", "text_hash").distinct()
     counts = distinct.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-    sizes = lines.select("host", "text_hash").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("of"))
-    return (counts.where(F.col("documents") >= least_documents).join(sizes, "host")
-            .where(F.col("documents") > share * F.col("of")).select("host", "line"))
+    return counts.where(F.col("documents") >= least_documents).select("host", "line")
 
 
 def judge_documents(docs: DataFrame, host: str = "source", least_words: int = 50, repeat_percent: int = 50,
-                    least_documents: int = 10, share: float = 0.05, least_left: float = 0.3) -> DataFrame:
+                    least_documents: int = 10, least_left: float = 0.3) -> DataFrame:
     """Judge every text; ``kept`` says whether a document passes.
 
     It fails with fewer than ``least_words`` words, with more than ``repeat_percent`` of them in
-    repeated windows, or when removing lines shared by more than ``share`` of the host's
-    documents (and ``least_documents`` at least) leaves less than ``least_left`` of the words.
+    repeated windows, or when removing lines shared by ``least_documents`` or more of the host's
+    distinct documents leaves less than ``least_left`` of the words.
     """
     docs = docs.select("doc_id", "text", F.coalesce(F.col(host), F.lit("")).alias("host"))
     figures = stored(text_figures(docs).withColumn("row", F.monotonically_increasing_id()), "text-figures")
     lines = figures.select("row", "host", "text_hash", F.inline("lines"))
-    removed = (lines.join(shared_lines(lines, least_documents, share), ["host", "line"])
+    removed = (lines.join(shared_lines(lines, least_documents), ["host", "line"])
                .groupBy("row").agg(F.sum("words").alias("n_removed")))
     failed = ((F.col("n_words") < least_words)
               | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words")))

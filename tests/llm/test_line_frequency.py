@@ -50,5 +50,14 @@ def test_documents_made_of_shared_lines_are_rejected(spark):
     assert kept == {*range(100, 120), 200}
 
 
+def test_the_limit_does_not_grow_with_the_host(spark):
+    menu = prose(0, 120)
+    rows = [(k, f"{menu}\nnumber {k} of the list", "en", "large", 1) for k in range(12)]
+    rows += [(100 + k, prose(k + 1, 60), "en", "large", 1) for k in range(388)]
+    rows += [(1000 + k, prose(k + 1, 60), "en", f"small {k % 100}", 1) for k in range(800)]
+    kept = {r.doc_id for r in judge_documents(spark.createDataFrame(rows, DOCUMENTS)).where("kept").collect()}
+    assert kept == {*range(100, 488), *range(1000, 1800)}
+
+
 def test_no_rows(no_docs):
     assert judge_documents(no_docs).count() == 0
