@@ -24,6 +24,7 @@ from formcast.sources.tables import read_table
 GAPS = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
 PLACE_BITS = 24
+FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -62,26 +63,37 @@ def repeated_words(words: Column) -> Column:
     return _with(windows(words), covered)
 
 
-def text_figures(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by the figures that the rules on single texts need, and by its lines.
+def text_lines(text: Column) -> Column:
+    """Place, hash and words of each line with a word, from its normalised form."""
+    lines = F.transform(F.split(text, "\n"), lambda x, at: _with(words_of(x), lambda w: F.struct(
+        at.alias("at"), F.xxhash64(F.lower(F.array_join(w, " "))).alias("line"), F.size(w).alias("words"))))
+    return F.filter(lines, lambda x: x["words"] > 0)
 
-    ``lines`` has hash and words of each distinct normalised line with a word.
-    """
+
+def text_figures(docs: DataFrame) -> DataFrame:
+    """Add the figures that the rules on single texts need."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x09-\x0D\x20]"))
-    plain = F.transform(lines, lambda x: _with(words_of(x), lambda w: F.struct(
-        F.xxhash64(F.lower(F.array_join(w, " "))).alias("line"), F.size(w).alias("words"))))
     measured = docs.select(
-        *(c for c in docs.columns if c != "text"), F.xxhash64("text").alias("text_hash"),
+        *docs.columns,
         _with(words_of(text), lambda w: F.struct(
             F.size(w).cast("bigint").alias("n_words"), F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
             repeated_words(w).cast("bigint").alias("n_repeat_words"))).alias("of_words"),
         (F.size(F.split(text, SYMBOLS)) - 1).cast("bigint").alias("n_symbols"),
-        _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
-        plain.alias("lines"))
+        _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"))
     return measured.select("*", "of_words.*").drop("of_words")
 
 
+def without_lines(text: Column, places: Column) -> Column:
+    """``text`` without the lines at ``places``, which are in order and count from 0."""
+    def rest(lines: Column) -> Column:
+        begin = F.concat(F.array(F.lit(0)), F.transform(places, lambda at: at + 1))
+        end = F.concat(places, F.array(F.size(lines)))
+        return F.flatten(F.zip_with(begin, end, lambda a, b: F.slice(lines, a + 1, b - a)))
+
+    return F.array_join(_with(F.split(text, "\n"), rest), "\n")
+
+
 def shared_lines(lines: DataFrame, least_documents: int) -> DataFrame:
     """``host`` and ``line`` of lines in ``least_documents`` or more distinct documents of a host."""
     distinct = lines.select("host", "line", "text_hash").distinct()
@@ -91,26 +103,33 @@ def shared_lines(lines: DataFrame, least_documents: int) -> DataFrame:
 
 def judge_documents(docs: DataFrame, host: str = "source", least_words: int = 50, repeat_percent: int = 50,
                     least_documents: int = 10, least_left: float = 0.3) -> DataFrame:
-    """Judge every text; ``kept`` says whether a document passes.
+    """Remove shared lines from every text and judge it; ``kept`` says whether a document passes.
+
+    ``text`` comes back without the lines that ``least_documents`` or more of the host's distinct
+    documents share, and ``n_removed`` counts the words in them.
 
     It fails with fewer than ``least_words`` words, with more than ``repeat_percent`` of them in
-    repeated windows, or when removing lines shared by ``least_documents`` or more of the host's
-    distinct documents leaves less than ``least_left`` of the words.
+    repeated windows, or when less than ``least_left`` of the words are left.
     """
-    docs = docs.select("doc_id", "text", F.coalesce(F.col(host), F.lit("")).alias("host"))
-    figures = stored(text_figures(docs).withColumn("row", F.monotonically_increasing_id()), "text-figures")
-    lines = figures.select("row", "host", "text_hash", F.inline("lines"))
+    docs = docs.select("doc_id", "text", F.coalesce(F.col(host), F.lit("")).alias("host"),
+                       F.xxhash64("text").alias("text_hash"))
+    lines = stored(docs.select("host", "text_hash", text_lines(F.coalesce("text", F.lit(""))).alias("lines")), "text-lines")
+    lines = lines.select("host", "text_hash", F.inline("lines"))
+    # What is removed depends on host and text only, so copies share one row and no text is stored.
     removed = (lines.join(shared_lines(lines, least_documents), ["host", "line"])
-               .groupBy("row").agg(F.sum("words").alias("n_removed")))
+               .select("host", "text_hash", "at", "words").distinct().groupBy("host", "text_hash")
+               .agg(F.sum("words").alias("n_removed"), F.sort_array(F.collect_list("at")).alias("places")))
     failed = ((F.col("n_words") < least_words)
               | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words")))
-    left = F.col("n_words") - F.coalesce("n_removed", F.lit(0))
-    return (figures.drop("lines").join(removed, "row", "left").withColumn("base_failed", failed)
+    left = F.col("n_words") - F.col("n_removed")
+    cleaned = F.when(F.col("places").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("places")))
+    return (text_figures(docs).join(removed, ["host", "text_hash"], "left").withColumn("base_failed", failed)
+            .withColumn("n_removed", F.coalesce("n_removed", F.lit(0)))
             .withColumn("kept", ~F.col("base_failed") & (left >= least_left * F.col("n_words")))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "kept"))
+            .select("doc_id", cleaned.alias("text"), *FIGURES, "n_removed", "base_failed", "kept"))
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures and verdict of every document, with hosts taken from its source."""
-    return judge_documents(read_table(spark, data_dir, "documents"))
+    judged = judge_documents(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *FIGURES, "base_failed", "kept")

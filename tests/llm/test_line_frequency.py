@@ -59,5 +59,14 @@ def test_the_limit_does_not_grow_with_the_host(spark):
     assert kept == {*range(100, 488), *range(1000, 1800)}
 
 
+def test_shared_lines_are_cut_out_of_the_texts(spark):
+    texts = [f"Sign in  HERE\n\n{prose(k, 60)}\n  all rights reserved\n{prose(k + 50, 12)}\nsign in here" for k in range(12)]
+    rows = [(k, text, "en", "a", 1) for k, text in enumerate(texts)]
+    rows += [(50, texts[0], "en", "b", 1), (51, None, "en", "a", 1), (52, "sign in here", "en", "a", 1)]
+    got = {r.doc_id: (r.text, r.n_removed) for r in judge_documents(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert got == {k: (f"\n{prose(k, 60)}\n{prose(k + 50, 12)}", 9) for k in range(12)} | {
+        50: (texts[0], 0), 51: (None, 0), 52: ("", 3)}
+
+
 def test_no_rows(no_docs):
     assert judge_documents(no_docs).count() == 0
