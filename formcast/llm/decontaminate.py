@@ -8,9 +8,13 @@ terms, which give no item more than ``COMMON_WEIGHT``, never open a block by the
 found are then verified: the passage must hold most word trigrams of the question and of the
 answer, the last quarter of the item.
 
+Items of fewer than ``MIN_WORDS`` words are too short for such shares: a text contains one if it
+holds all its words in a row. Numbers are words, and so is each character of a script that is
+written without spaces.
+
 A large set of test items is searched in shards of ``SHARD_ITEMS``, so what executors hold is
-bounded. Items of fewer than ``MIN_WORDS`` words are ordinary phrases and match nothing, as do
-null texts. Repeated items and rows are each reported. Empty tables give an empty result.
+bounded. Null texts and items without a word match nothing. Repeated items and rows are each
+reported. Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -32,13 +36,20 @@ COMMON_WEIGHT = 0.35
 
 
 class ItemIndex:
-    """BM25 postings of test items with block maxima, and the items' trigrams."""
+    """BM25 postings of test items with block maxima, and the items' trigrams.
+
+    ``short`` has the short items by number of words and by the hash of all their words.
+    """
 
     def __init__(self, items: list[tuple[int, str]]):
         texts = pa.array([text for _, text in items], pa.string())
-        words = Words(texts, letters=True)
+        words = Words(texts, terms=True)
         order = [k for k in np.argsort(words.count, kind="stable") if words.count[k] >= MIN_WORDS]
         hashes = words.hashes(fold_case=True)
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for k in np.flatnonzero((words.count > 0) & (words.count < MIN_WORDS)):
+            whole = window_hashes(hashes[words.word_at[k]:words.word_at[k + 1]], int(words.count[k]))
+            self.short.setdefault(int(words.count[k]), {}).setdefault(int(whole[0]), []).append(items[k][0])
         self.ids = [items[k][0] for k in order]
         self.words = [hashes[words.word_at[k]:words.word_at[k + 1]] for k in order]
         self.trigrams = [window_hashes(w, 3) for w in self.words]
@@ -106,9 +117,21 @@ class ItemIndex:
         return float(found[:cut].mean()), float(found[cut:].mean())
 
 
+def _short_items(words: Words, hashes: np.ndarray, index: ItemIndex) -> Iterator[tuple]:
+    """Rows that hold all words of a short item in a row."""
+    for size, items in index.short.items():
+        windows = window_hashes(hashes, size)
+        at = np.flatnonzero(np.isin(windows, np.array(list(items), np.uint64)))
+        at = at[words.row[at] == words.row[at + size - 1]]
+        for row, whole in set(zip(words.row[at].tolist(), windows[at].tolist())):
+            for item in items[whole]:
+                yield row, item, 1.0, 1.0, 1.0
+
+
 def _passages(part: pa.RecordBatch, index: ItemIndex, threshold: float, overlap: float) -> Iterator[tuple]:
-    words = Words(part.column("text"), letters=True)
+    words = Words(part.column("text"), terms=True)
     hashes = words.hashes(fold_case=True)
+    yield from _short_items(words, hashes, index)
     if not len(hashes) or not len(index.terms):
         return
     # A passage begins every ``step`` words and is twice as long, so each item fits into one.

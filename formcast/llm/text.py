@@ -36,6 +36,7 @@ def _byte_codes(fold_case: bool) -> np.ndarray:
 _CODES = {fold: _byte_codes(fold) for fold in (False, True)}
 _IS_GAP = np.isin(np.arange(256), _GAPS)
 _NO_LETTER = ~np.isin(np.arange(256), np.r_[_ASCII_LETTERS, 128:256])
+_NO_LETTER_OR_DIGIT = _NO_LETTER & ~np.isin(np.arange(256), np.r_[48:58])
 
 
 @lru_cache(maxsize=4)
@@ -53,25 +54,43 @@ def _rolling(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             _powers(pow(base, -1, 1 << 64), bits)[:len(values)])
 
 
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Whether each byte belongs to a character of a script that is written without spaces.
+
+    By the first bytes in UTF-8: Chinese and Japanese with their punctuation and full-width
+    forms, Thai, Lao, Burmese and Khmer.
+    """
+    after = np.append(data[1:], np.uint8(0))[:len(data)]
+    first = (((data >= 0xE3) & (data <= 0xE9)) | (data == 0xEF) | (data == 0xF0)
+             | ((data == 0xE0) & (after >= 0xB8) & (after <= 0xBB))
+             | ((data == 0xE1) & ((after <= 0x82) | (after == 0x9E) | (after == 0x9F))))
+    opens = np.flatnonzero((data & 0xC0) != 0x80)
+    return np.repeat(first[opens], np.diff(np.append(opens, len(data))))
+
+
 class Words:
     """The words of a slice of texts: byte offsets, row of each word, words per row.
 
-    With ``letters`` a word is a run of letters and bytes outside ASCII instead.
+    With ``letters`` a word is a run of letters and bytes outside ASCII instead. With ``terms``
+    digits belong to words too, and each character of a script without spaces is a word.
     """
 
-    def __init__(self, column: pa.Array, letters: bool = False):
+    def __init__(self, column: pa.Array, letters: bool = False, terms: bool = False):
         column = column.cast(pa.large_binary())
         _, offsets, data = column.buffers()
         at = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
         self.data = (np.frombuffer(data, np.uint8)[at[0]:at[-1]] if data
                      else np.zeros(0, np.uint8))
         self.text_at = at - at[0]
-        self.is_gap = _NO_LETTER if letters else _IS_GAP
+        self.is_gap = _NO_LETTER_OR_DIGIT if terms else _NO_LETTER if letters else _IS_GAP
         gap = self.is_gap[self.data]
         first = ~gap
         first[1:] &= gap[:-1]
         opens = self.text_at[:-1][np.diff(self.text_at) > 0]
         first[opens] = ~gap[opens]
+        if terms and len(self.data):
+            single, character = _unspaced(self.data), (self.data & 0xC0) != 0x80
+            first |= ~gap & character & (single | np.append(False, single[:-1]))
         self.start = np.flatnonzero(first)
         self.word_at = np.searchsorted(self.start, self.text_at)
         self.count = np.diff(self.word_at)

@@ -23,6 +23,17 @@ def test_planted_items_are_found_and_others_not(spark):
     assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(k, k) for k in range(30)]
 
 
+def test_short_items_are_found_word_for_word(spark):
+    # Questions made up for the test.
+    items = [(1, "What is 12 plus 30? 42"), (2, "水的化学式是什么？"), (3, "日本で一番高い山は何ですか。富士山"), (4, "Capital of Peru: Lima"),
+             (5, "7 + 5 = 12"), (6, "?!"), (7, None), (8, "1 2 3 4 5 6 7 8 9 10")]
+    docs = [(k, f"{prose(k, 60)} {text} {prose(k + 50, 60)}") for k, text in items[:5] + items[7:]]
+    docs += [(20, "问：水的化学式是什么？答：H2O"), (21, "What is 12 plus 31? 42"), (22, "capital of\nPERU, lima"), (23, "capital of"),
+             (24, "Peru: Lima"), (25, "17 + 5 = 12"), (26, "水的化学"), (27, None), (28, "?!")]
+    got = contaminated(spark.createDataFrame(docs, TEXTS), spark.createDataFrame(items, ITEMS))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (8, 8), (20, 2), (22, 4)]
+
+
 def test_search_finds_every_item_above_the_threshold():
     items = [(k, prose(k, 10 + k % 30, vocabulary=60)) for k in range(80)]
     index = ItemIndex(items)
