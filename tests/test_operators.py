@@ -99,3 +99,15 @@ def test_best_round_patience():
     assert best_round([5, 4, 3] + [3.1] * 5 + [1.0], patience=3) == 3
     assert best_round([2.0, 2.0, 2.0], patience=1) == 1
     assert math.isfinite(best_round([1.0], patience=30))
+
+
+def test_calibration_clips_negative_quantiles_and_never_covers_crossed_ones(spark):
+    from formcast.plans.calibration_jobs import factors_from
+
+    rows = ([(1, 0, -9.0, -1.0, 4.0)] * 8 + [(1, 3, -2.0, 0.0, 2.0)] * 2     # without clipping: 0.15 and 1.5
+            + [(2, 5, 6.0, 5.0, 4.0)] * 10                                   # crossed, though without error
+            + [(3, 5, 5.0, 5.0, 5.0)] * 10 + [(4, 1, 0.0, 2.0, 2.0)] * 9)    # no width; too few rows
+    frame = spark.createDataFrame(rows, "player_id int, pts int, pts_q10 double, pts_q50 double, pts_q90 double")
+    per_player, overall = factors_from(frame)
+    assert {r.player_id: r.own_factor for r in per_player.collect()} == {1: 0.1, 2: 5.0, 3: 0.1, 4: None}
+    assert overall.first().factor == 5.0 and overall.first().rows == 39
