@@ -3,6 +3,10 @@
 ``STAGES`` are functions of (spark, docs, data_dir). Each works on all that the stage before it
 kept and is written out before the next one reads it. All but the last return the columns of
 the documents table.
+
+Documents are judged by their text. Rows with a null id, or with an id that other texts have too,
+are kept or dropped like all others. Of rows that are equal in every way one stays. A null or empty text has no
+language and goes in the first stage. An empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -13,6 +17,10 @@ from formcast.llm import decontaminate, language, mixing, ngram_join, substring_
 from formcast.llm.store import stored
 from formcast.sources.tables import read_table
 
+LEAST_ITEM_WORDS = 5
+# A character of a script written without spaces, or a run of letters and digits.
+WORD = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u9FFF]|[\p{L}\p{N}]+"
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without letters or without a main language; fill in missing languages."""
@@ -21,10 +29,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def join_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    classes = ngram_join.near_duplicates(docs)
-    first = classes.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of each group of near duplicates: the one with the least id.
+
+    Rows without an id come after all others. Texts decide ties, so the choice is always the same.
+    """
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    # Ids can repeat, so the join gets a key for each different row in their place.
+    rows = stored(keyed.select(F.xxhash64("doc_id", "text_key").alias("row"), "*").dropDuplicates(["row"]), "keyed-rows")
+    classes = ngram_join.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    classes = classes.select(F.col("doc_id").alias("row"), F.col("component_id").alias("class"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "row")
+    first = rows.join(classes, "row").groupBy("class").agg(F.min_by("row", order).alias("row"))
+    return rows.join(first, "row", "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,15 +56,29 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
-    found = decontaminate.contaminated(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain an item of the benchmark.
+
+    Items of fewer than ``LEAST_ITEM_WORDS`` words, such as a lone "Yes", occur in harmless texts and drop nothing.
+    """
+    items = read_table(spark, data_dir, "benchmark")
+    items = items.where(F.size(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))) >= LEAST_ITEM_WORDS)
+    keyed = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    found = decontaminate.contaminated(keyed.select(F.col("row").alias("doc_id"), "text"), items)
+    return keyed.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the target mix has no use for; ``copies`` says how often to use the rest."""
-    rates = mixing.mixed(docs.select("doc_id", "text"), read_table(spark, data_dir, "labels"))
-    return docs.join(rates.where("copies > 0").select("doc_id", "rate", "copies"), "doc_id")
+    """Add how often the target mix uses each document: its ``rate``, and ``copies`` in whole numbers.
+
+    Only documents with a rate of 0 are dropped. The rate is the document's weight; readers that
+    need whole documents take ``copies`` of it, which can be 0.
+    """
+    keyed = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    labels = read_table(spark, data_dir, "labels")
+    known = keyed.select("row", "doc_id").join(labels, "doc_id").drop("doc_id").withColumnRenamed("row", "doc_id")
+    rates = mixing.mixed(keyed.select(F.col("row").alias("doc_id"), "text"), known)
+    rates = rates.where("rate > 0").select(F.col("doc_id").alias("row"), "rate", "copies").dropDuplicates(["row"])
+    return keyed.join(rates, "row").drop("row")
 
 
 STAGES = [
