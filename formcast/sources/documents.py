@@ -93,9 +93,11 @@ def completed_games(docs: DataFrame) -> DataFrame:
     return parse_boxscores(docs).filter(F.col("game").isNotNull() & (F.col("status") == 3))
 
 
+REASONS = ("malformed", "not_final", "no_players")
+
+
 def quarantine_boxscores(docs: DataFrame) -> DataFrame:
-    """Documents that yield no usable game, with the first failing check:
-    'malformed', 'not_final' or 'no_players'."""
+    """Documents that yield no usable game, with the first failing check of :data:`REASONS`."""
     parsed = parse_boxscores(docs)
     g = F.col("game")
     reason = (F.when(g.isNull(), F.lit("malformed"))

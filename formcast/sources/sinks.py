@@ -2,8 +2,8 @@
 
 Writers never delete a path they were given. A job that "replaces" an export
 writes a new version folder under the export root and then points the
-root's ``_CURRENT`` marker at it; readers follow the marker. Appends add new
-files to a table folder and never rewrite stored ones.
+root's ``_CURRENT`` marker at it; readers follow the marker. Each append is a
+folder of its own inside the table's folder and counts once it is complete.
 """
 
 from __future__ import annotations
@@ -40,11 +40,26 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append ``df`` to the Parquet table at ``path``; stored files are left untouched."""
-    writer = df.write.mode("append")
+    """Add ``df`` to the table at ``path``, as a whole or not at all.
+
+    The rows go to a new folder. Spark writes its ``_SUCCESS`` file when all of them are in place, and
+    :func:`read_appended` passes over folders without one, so an append that was cut short leaves nothing behind."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(os.path.join(path, f"append={uuid.uuid4().hex}"))
+
+
+def read_appended(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The rows of all complete appends to the table at ``path``; None if there are none."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = [str(status.getPath().getParent()) for status in found or []]
+    if not folders:
+        return None
+    reader = spark.read.option("basePath", path)
+    rows = (reader if schema is None else reader.schema(schema)).parquet(*sorted(folders)).drop("append")
+    return rows if schema is None else rows.select(*schema.names)
 
 
 def _write_marker(spark: SparkSession, root: str, version: str) -> None:
