@@ -11,7 +11,7 @@ Layout:
     operators/  reusable panel operators (dedupe, windows, pairing, ranking,
                 metrics, calibration)
     plans/      the jobs: each composes operators over the stored tables
-    models/     boosted-tree training, quantile boosting, early stopping
+    models/     boosted trees for means, quantiles and wins, stopped by patience
     streaming/  restartable file-stream ingest
 """
 
