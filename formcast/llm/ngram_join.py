@@ -8,9 +8,10 @@ same passage, those with too much text of their own are left out before any pair
 order is then cut into fragments. Each fragment of two candidate sets is intersected on its own,
 in another task, and the partial overlaps are summed per pair.
 
-Groups are never expanded into all pairs. Equal sets are one class from the start. Classes
-that share an n-gram are first compared with a few hubs and joined where similar; only
-classes that are still apart after that are compared one by one, so no link is lost.
+Groups are never expanded into all pairs. Equal sets are one class from the start. Sets that
+share an n-gram are first compared with the most central of them and joined where similar. Only
+sets whose classes are still apart after that, and whose parities allow a link, are compared one
+by one, so no link is lost.
 
 Rows: a null or wordless text has an empty set and is linked with nothing; a text of fewer
 than ``n`` words has one n-gram, the whole text. Repeated rows and repeated or null ids stay
@@ -32,10 +33,10 @@ from formcast.sources.tables import read_table
 
 COUNTER_BITS = 20
 FRAGMENT_BITS = 3
-HUB_ROUNDS = 3
+PARITY_WORDS = 16
 # Similar sets share this many of their leading n-grams, unless they are small.
 LEAD_SHARED = 4
-# Members that one hub is compared with in a round, about.
+# Sets that one hub is compared with for an n-gram, about.
 HUB_MEMBERS = 1000
 
 
@@ -91,15 +92,15 @@ def _node(grams: np.ndarray, start: np.ndarray) -> np.ndarray:
 
 
 def _parities(grams: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Per set, 256 bits: whether an odd number of its n-grams has that number in the last 8 bits.
+    """Per set, 1024 bits: whether an odd number of its n-grams has that number in the last 10 bits.
 
     Two sets differ in as many n-grams as bits, or more.
     """
     bit = np.uint64(1) << (grams & np.uint64(63))
-    word = (grams >> np.uint64(6)) & np.uint64(3)
+    word = (grams >> np.uint64(6)) & np.uint64(PARITY_WORDS - 1)
     filled = np.diff(start) > 0
-    out = np.zeros((len(filled), 4), np.uint64)
-    for k in range(4):
+    out = np.zeros((len(filled), PARITY_WORDS), np.uint64)
+    for k in range(PARITY_WORDS):
         if filled.any():
             out[filled, k] = np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), start[:-1][filled])
     return out.view(np.int64)
@@ -118,7 +119,7 @@ def _signatures(docs: DataFrame, n: int, percent: int, levels: np.ndarray) -> Da
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "n_shingles": pa.array(size.astype(np.int64)),
                     "node": pa.array(_node(grams, start)),
-                    "bits": lists(_parities(grams, start).ravel(), np.full(part.num_rows, 4)),
+                    "bits": lists(_parities(grams, start).ravel(), np.full(part.num_rows, PARITY_WORDS)),
                     "lead": lists(grams[rank < np.repeat(lead, size)].view(np.int64), lead)})
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -170,7 +171,55 @@ def _largest_partner(size: Column, place: Column, percent: int) -> Column:
 def _within_reach(near: DataFrame) -> DataFrame:
     """Leave out n-grams of sets for which every set with the same n-gram is too large."""
     least = near.groupBy("gram").agg(F.min("size").alias("least"), F.count(F.lit(1)).alias("members"))
-    return near.join(least.where("members > 1"), "gram").where("reach >= least").drop("least", "members")
+    return near.drop("members").join(least.where("members > 1"), "gram").where("reach >= least").drop("least")
+
+
+def _candidates(signed: DataFrame, percent: int) -> DataFrame:
+    """The leading n-grams that different sets share, for the sets that share enough of theirs.
+
+    ``own`` is about how many n-grams a set has for itself, ``members`` how many sets an n-gram has.
+    """
+    leads = (signed.select("node", F.col("n_shingles").alias("size"), F.posexplode("lead").alias("place", "gram"))
+             .withColumn("reach", _largest_partner(F.col("size"), F.col("place"), percent)).drop("place"))
+    # Equal sets have the same node, so what only they share is left out here.
+    shared = stored(leads.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                    .where("low < high").select("gram"), "ngram-repeated")
+    near = stored(leads.join(small_or_shuffled(shared), "gram").distinct(), "ngram-shared")
+    enough = (near.groupBy("node", "size").count()
+              .where(f"count >= {LEAD_SHARED} or size < {2 * LEAD_SHARED}")
+              .select("node", (F.col("size") * (100 - percent) / 100 - F.col("count")).cast("int").alias("own")))
+    return stored(_within_reach(_within_reach(near.join(enough, "node"))), "ngram-candidates")
+
+
+def _hub_pairs(near: DataFrame) -> DataFrame:
+    """Pair each set with the most central of the sets that share an n-gram with it.
+
+    Near copies of one text are closer to that text than to each other, and it has the fewest
+    n-grams for itself. Large groups are dealt to several hubs, which meet the first of them.
+    """
+    dealt = near.withColumn("deal", F.pmod(F.xxhash64("node"), F.floor(F.col("members") / HUB_MEMBERS) + 1))
+    hubs = dealt.groupBy("gram", "deal").agg(
+        F.min(F.struct("own", F.xxhash64("node").alias("tie"), "node", "size", "reach")).alias("hub"))
+    hubs = hubs.join(hubs.groupBy("gram").agg(F.min("hub").alias("first")), "gram")
+    met = (dealt.join(hubs, ["gram", "deal"])
+           .withColumn("hub", F.when(F.col("node") == F.col("hub.node"), F.col("first")).otherwise(F.col("hub"))))
+    return (met.where("node != hub.node and size <= hub.reach and hub.size <= reach")
+            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
+
+
+def _pairs_apart(near: DataFrame, classes: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """The pairs that share an n-gram, are in different classes and may be similar by their parities."""
+    near = near.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = (near.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("gram"))
+    apart = near.join(split, "gram").join(bits, "node").select("gram", "node", "component", "size", "reach", "bits")
+    others = apart.select("gram", *(F.col(c).alias(f"other_{c}") for c in apart.columns[1:]))
+    differ = sum(F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other_bits")[k])) for k in range(PARITY_WORDS))
+    return (apart.join(others, "gram").where(
+        (F.col("component") < F.col("other_component")) & (F.col("size") <= F.col("other_reach"))
+        & (F.col("other_size") <= F.col("reach"))
+        & (differ * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)))
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -182,67 +231,23 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     """
     docs = docs.select("doc_id", "text")
     signed = stored(_signatures(docs, n, percent, _frequency_levels(docs, n)), "ngram-signatures")
-    filled = signed.where("n_shingles > 0")
-    first = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    leads = (filled.join(first, ["node", "doc_id"], "left_semi")
-             .select("node", F.col("n_shingles").alias("size"), F.posexplode("lead").alias("place", "gram"))
-             .withColumn("reach", _largest_partner(F.col("size"), F.col("place"), percent)).drop("place"))
-    shared = stored(leads.groupBy("gram").count().where("count > 1").select("gram"), "ngram-repeated")
-    near = stored(leads.join(small_or_shuffled(shared), "gram").distinct(), "ngram-shared")
-    enough = (near.groupBy("node", "size").count()
-              .where(f"count >= {LEAD_SHARED} or size < {2 * LEAD_SHARED}").select("node"))
-    near = stored(_within_reach(_within_reach(near.join(enough, "node"))), "ngram-candidates")
+    near = _candidates(signed, percent)
 
-    wanted = stored(near.select("node").distinct().join(first, "node").select("doc_id").distinct(), "ngram-wanted")
-    sets = materialize(_fragments(docs.join(small_or_shuffled(wanted), "doc_id"), n)
+    # One row of each set is enough; ids can be null.
+    wanted = stored(signed.join(near.select("node").distinct(), "node", "left_semi")
+                    .groupBy("node").agg(F.min("doc_id").alias("wanted")).select("wanted").distinct(), "ngram-wanted")
+    sets = materialize(_fragments(docs.join(small_or_shuffled(wanted), F.col("doc_id").eqNullSafe(F.col("wanted"))), n)
                        .repartition("node", "fragment").dropDuplicates(["node", "fragment"]))
 
-    links = tried = None
-    reached = near.select("node").distinct().withColumn("component", F.col("node"))
-    for turn in range(HUB_ROUNDS + 1):
-        apart = near.join(reached, "node")
-        split = (apart.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.min("size").alias("least"), F.count(F.lit(1)).alias("members"))
-                 .where("low != high").select("gram", "least", "members"))
-        apart = stored(apart.join(split, "gram").where("reach >= least").drop("least"), "ngram-apart")
-        if not apart.head(1):
-            break
-        if turn < HUB_ROUNDS:
-            # The smallest set has the least text of its own beside what a group shares.
-            order = F.struct(F.col("size") if turn == 0 else F.lit(0), F.xxhash64("node", F.lit(turn), F.col("gram") % 2))
-            # Large groups are dealt to several hubs, which later rounds compare with each other.
-            apart = apart.withColumn("deal", F.pmod(F.xxhash64("node", F.lit(turn)),
-                                                    F.floor(F.col("members") / HUB_MEMBERS) + 1))
-            hubs = apart.groupBy("gram", "deal").agg(F.min_by(F.struct("node", "component", "size", "reach"), order).alias("hub"))
-            pairs = (apart.join(hubs, ["gram", "deal"])
-                     .where("component != hub.component and size <= hub.reach and hub.size <= reach")
-                     .select("node", F.col("hub.node").alias("other")))
-        else:
-            apart = apart.join(signed.select("node", "bits").dropDuplicates(["node"]), "node")
-            others = apart.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("component", "size", "reach", "bits")),
-                                  F.col("node").alias("other"))
-            differ = sum(F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other_bits")[k])) for k in range(4))
-            pairs = apart.join(others, "gram").where(
-                (F.col("component") < F.col("other_component")) & (F.col("size") <= F.col("other_reach"))
-                & (F.col("other_size") <= F.col("reach"))
-                & (differ * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)))
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "ngram-pairs")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        found = stored(_similar(pairs, sets, percent), "ngram-links")
-        links = found if links is None else links.unionByName(found)
-        reached = (near.select("node").distinct().join(components(links), "node", "left")
-                   .withColumn("component", F.coalesce("component", "node")))
-
-    tied = signed.select("doc_id", "n_shingles", "node")
-    if links is not None:
-        tied = tied.join(reached, "node", "left")
-    else:
-        tied = tied.withColumn("component", F.lit(None).cast("bigint"))
-    tied = tied.withColumn("component", F.coalesce("component", "node"))
-    least = (tied.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least")))
+    links = stored(_similar(stored(_hub_pairs(near), "ngram-pairs"), sets, percent), "ngram-links")
+    classes = components(links)
+    bits = signed.select("node", "bits").dropDuplicates(["node"])
+    rest = stored(_similar(stored(_pairs_apart(near, classes, bits, percent), "ngram-pairs"), sets, percent), "ngram-links")
+    classes = components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
+
+    tied = (signed.select("doc_id", "n_shingles", "node").join(classes, "node", "left")
+            .withColumn("component", F.coalesce("component", "node")))
+    least = tied.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return (tied.join(least, "component", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
+from formcast.llm import ngram_join
 from formcast.llm.ngram_join import document_classes, near_duplicates
 from formcast.sources.tables import read_table
 from tests.llm.conftest import prose
@@ -65,3 +67,35 @@ def test_whole_table(spark, sf0001, odd):
 
 def test_no_rows(no_docs):
     assert near_duplicates(no_docs).count() == 0
+
+
+def test_texts_without_an_id_still_link_others(spark):
+    words = prose(2, 120).split()
+    rows = [(key, " ".join(words[at:at + 100])) for key, at in ((7, 0), (None, 9), (5, 18))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert found(near_duplicates(docs)) == classes(rows)
+    assert {r.component_id for r in near_duplicates(docs).collect()} == {5}
+
+
+def test_compared_pairs_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
+    compared = []
+
+    def counted(frame, name, stored=ngram_join.stored):
+        table = stored(frame, name)
+        if name == "ngram-pairs":
+            compared[-1] += table.count()
+        return table
+
+    monkeypatch.setattr(ngram_join, "stored", counted)
+    words, draw = prose(3, 200).split(), random.Random(4)
+    rows = []
+    for key in range(800):
+        copy = list(words)
+        for at in draw.sample(range(200), draw.randint(1, 5)):
+            copy[at] = f"edit{key}x{at}"
+        rows.append((key, " ".join(copy)))
+    for size in (200, 800):
+        compared.append(0)
+        docs = spark.createDataFrame(rows[:size], "doc_id bigint, text string")
+        assert found(near_duplicates(docs)) == classes(rows[:size])
+    assert compared[1] < 6 * compared[0]
