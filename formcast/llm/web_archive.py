@@ -86,15 +86,16 @@ def _wide(extra: bytes, values: list[int]) -> list[int]:
 def stored_members(file: pa.NativeFile) -> dict[str, Member]:
     """Locate the uncompressed members of a ZIP file from its central directory."""
     end = file.size()
-    tail_at = max(0, end - 65_557)
+    tail_at = max(0, end - 65_577)
     tail = file.read_at(end - tail_at, tail_at)
     at = tail.rfind(b"PK\x05\x06")
     if at < 0:
         raise ValueError("no ZIP directory")
     size, start = struct.unpack("<II", tail[at + 12:at + 20])
-    locator = tail.rfind(b"PK\x06\x07", 0, at)
-    if locator >= 0:
-        wide_at, = struct.unpack("<Q", tail[locator + 8:locator + 16])
+    # The wide directory's locator has 20 bytes and stands right before the end record.
+    locator = tail[max(0, at - 20):at]
+    if locator.startswith(b"PK\x06\x07"):
+        wide_at, = struct.unpack("<Q", locator[8:16])
         size, start = struct.unpack("<QQ", file.read_at(56, wide_at)[40:56])
     directory, out = file.read_at(size, start), {}
     while directory:

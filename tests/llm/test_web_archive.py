@@ -76,6 +76,15 @@ def test_zip64_directory(tmp_path, monkeypatch):
         assert file.read_at(members["2.txt"].size, members["2.txt"].start) == b"number 2 " * 10
 
 
+def test_directory_marks_inside_a_member(tmp_path):
+    path = str(tmp_path / "marks.zip")
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr("a.bin", b"PK\x06\x07" + b"\xff" * 40)
+    with pa.OSFile(path) as file:
+        member = stored_members(file)["a.bin"]
+        assert file.read_at(member.size, member.start) == b"PK\x06\x07" + b"\xff" * 40
+
+
 def test_record_round_trip():
     record = parse_record(warc_record(4, "http://a/", b"x\r\n\r\ny", "D", None))
     assert (record["payload"], record["payload_bytes"], record["X-Page-ID"]) == (b"x\r\n\r\ny", 6, "4")
