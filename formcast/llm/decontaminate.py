@@ -4,7 +4,7 @@ The test items form an inverted index with BM25 weights. Every passage of every
 against it. Weights are scaled so that an item scores 1 against itself, and postings lie in
 blocks of items of like length that carry each term's greatest weight, so whole blocks are
 skipped when their greatest weights cannot reach the threshold (block-max WAND). The commonest
-terms, which give no item more than ``COMMON_WEIGHT``, never open a block by themselves. Items
+terms of each item, up to ``COMMON_WEIGHT`` of its score, never open its block. Items
 found are then verified: the passage must hold most word trigrams of the question and of the
 answer, the last quarter of the item.
 
@@ -12,8 +12,8 @@ Items of fewer than ``MIN_WORDS`` words are too short for such shares: a text co
 holds all its words in a row. Numbers are words, and so is each character of a script that is
 written without spaces.
 
-A large set of test items is searched in shards of ``SHARD_ITEMS``, so what executors hold is
-bounded. Null texts and items without a word match nothing. Repeated items and rows are each
+Up to ``SHARD_ITEMS`` test items are searched in one scan of the texts, a larger set in shards of
+that size, so what executors hold is bounded: the index grows with the words of the items. Null texts and items without a word match nothing. Repeated items and rows are each
 reported. Empty tables give an empty result.
 """
 
@@ -28,11 +28,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from formcast.llm.text import Words, slices, window_hashes
 from formcast.sources.tables import read_table
 
-SHARD_ITEMS = 4096
+SHARD_ITEMS = 32_768
 BLOCK_ITEMS = 4
 MIN_WORDS = 8
 K1, B = 1.2, 0.75
 COMMON_WEIGHT = 0.35
+SCORED_CELLS = 1 << 19  # passages times blocks looked at together
+
+
+def _greatest(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The greatest value of each run of equal ``keys``."""
+    return np.maximum.reduceat(values, np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))) if len(keys) else values
 
 
 class ItemIndex:
@@ -66,30 +72,40 @@ class ItemIndex:
             times + K1 * (1 - B + B * sizes[self.item] / max(1.0, sizes.mean() if len(sizes) else 1)))
         self.weight = weight / np.bincount(self.item, weight, minlength=len(sizes))[self.item]
         self.begin = np.searchsorted(self.term, np.arange(len(self.terms) + 1))
-        self.peaks = np.zeros((len(self.terms), len(sizes) // BLOCK_ITEMS + 1), np.float32)
-        np.maximum.at(self.peaks, (self.term, self.item // BLOCK_ITEMS), self.weight)
-        common, self.telling = np.zeros(len(sizes)), np.ones(len(self.terms), bool)
-        for term in np.argsort(-held, kind="stable"):
-            mine = slice(self.begin[term], self.begin[term + 1])
-            common[self.item[mine]] += self.weight[mine]
-            if common.max() > COMMON_WEIGHT:
-                common[self.item[mine]] -= self.weight[mine]
-                break
-            self.telling[term] = False
-        self.slack = np.zeros(self.peaks.shape[1], np.float32)
-        np.maximum.at(self.slack, np.arange(len(sizes)) // BLOCK_ITEMS, common.astype(np.float32))
+        self.blocks = len(sizes) // BLOCK_ITEMS + 1
+        # Each posting carries the greatest weight of its term in its block.
+        spot = self.term * self.blocks + self.item // BLOCK_ITEMS
+        self.peak = _greatest(spot, self.weight)[np.cumsum(np.append(True, spot[1:] != spot[:-1]))[:len(spot)] - 1]
+        common_first = np.lexsort((-held[self.term], self.item))
+        reached = np.cumsum(self.weight[common_first]) - self.item[common_first]  # an item's weights add up to 1
+        opens = np.ones(len(spot), bool)
+        opens[common_first] = reached > COMMON_WEIGHT
+        common = np.bincount(self.item[~opens], self.weight[~opens], len(sizes))
+        self.slack = np.zeros(self.blocks)
+        np.maximum.at(self.slack, np.arange(len(sizes)) // BLOCK_ITEMS, common)
+        spot, weight = spot[opens], self.weight[opens]
+        self.open_peak = _greatest(spot, weight)
+        term, self.open_block = np.divmod(np.unique(spot), self.blocks)
+        self.open_at = np.searchsorted(term, np.arange(len(self.terms) + 1))
+
+    def open_blocks(self, passage: np.ndarray, term: np.ndarray, passages: int, threshold: float) -> np.ndarray:
+        """Blocks that may hold an item for each of ``passages``, from its (passage, term) pairs."""
+        many = np.diff(self.open_at)[term]
+        entry = np.arange(many.sum()) + np.repeat(self.open_at[term] - np.cumsum(many) + many, many)
+        cell = np.repeat(passage, many) * self.blocks + self.open_block[entry]
+        best = np.bincount(cell, self.open_peak[entry], passages * self.blocks)
+        return best.reshape(passages, self.blocks) + self.slack >= threshold
 
     def search(self, terms: np.ndarray, blocks: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
         """All items of ``blocks`` that score ``threshold`` or more against the query's terms."""
-        lists = [(self.item[self.begin[t]:self.begin[t + 1]], self.weight[self.begin[t]:self.begin[t + 1]],
-                  self.peaks[t]) for t in terms]
+        lists = [[x[self.begin[t]:self.begin[t + 1]] for x in (self.item, self.weight, self.peak)] for t in terms]
         for block in blocks.tolist():
             low, high = block * BLOCK_ITEMS, (block + 1) * BLOCK_ITEMS
             cursors = []
             for items, weights, peaks in lists:
                 at, end = np.searchsorted(items, (low, high))
                 if at < end:
-                    cursors.append([items[at:end].tolist(), weights[at:end].tolist(), 0, float(peaks[block])])
+                    cursors.append([items[at:end].tolist(), weights[at:end].tolist(), 0, float(peaks[at])])
             while cursors:
                 cursors.sort(key=lambda c: c[0][c[2]])
                 bound, pivot = 0.0, None
@@ -139,26 +155,29 @@ def _passages(part: pa.RecordBatch, index: ItemIndex, threshold: float, overlap:
     first = np.concatenate([[0], np.cumsum(passages)])
     term = np.minimum(np.searchsorted(index.terms, hashes), len(index.terms) - 1)
     known = index.terms[term] == hashes
-    hit = np.flatnonzero(known & index.telling[term])
+    hit = np.flatnonzero(known & (np.diff(index.open_at)[term] > 0))
     place = (hit - words.word_at[words.row[hit]]) // index.step
     own = first[words.row[hit]] + place
     key = np.concatenate([own * len(index.terms) + term[hit],
                           (own * len(index.terms) + term[hit] - len(index.terms))[place > 0]])
     passage, telling = np.divmod(np.unique(key), len(index.terms))
-    if not len(passage):
-        return
-    begin = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
-    open_blocks = np.add.reduceat(index.peaks[telling], begin, axis=0) + index.slack >= threshold
-    for k in np.flatnonzero(open_blocks.any(axis=1)):
-        number = passage[begin[k]]
-        row = np.searchsorted(first, number, side="right") - 1
-        at = words.word_at[row] + (number - first[row]) * index.step
-        end = min(at + 2 * index.step, words.word_at[row + 1])
-        inside = hashes[at:end]
-        for item, score in index.search(np.unique(term[at:end][known[at:end]]), np.flatnonzero(open_blocks[k]), threshold):
-            question, answer = index.overlaps(item, inside)
-            if question >= overlap and answer >= overlap:
-                yield int(row), index.ids[item], score, question, answer
+    together = SCORED_CELLS // index.blocks + 1
+    for begin in range(0, int(first[-1]), together):
+        some = slice(*np.searchsorted(passage, (begin, begin + together)))
+        if some.start == some.stop:
+            continue
+        open_blocks = index.open_blocks(passage[some] - begin, telling[some], together, threshold)
+        for k in np.flatnonzero(open_blocks.any(axis=1)):
+            number = begin + k
+            row = np.searchsorted(first, number, side="right") - 1
+            at = words.word_at[row] + (number - first[row]) * index.step
+            end = min(at + 2 * index.step, words.word_at[row + 1])
+            inside = hashes[at:end]
+            terms = np.unique(term[at:end][known[at:end]])
+            for item, score in index.search(terms, np.flatnonzero(open_blocks[k]), threshold):
+                question, answer = index.overlaps(item, inside)
+                if question >= overlap and answer >= overlap:
+                    yield int(row), index.ids[item], score, question, answer
 
 
 def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.5) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
-from formcast.llm.decontaminate import ItemIndex, contaminated, contaminated_documents
+from formcast.llm.decontaminate import ItemIndex, _passages, contaminated, contaminated_documents
 from formcast.sources.tables import read_table
 from tests.llm.conftest import prose
 
@@ -40,8 +43,22 @@ def test_search_finds_every_item_above_the_threshold():
     for k in range(40):
         terms = np.unique(np.searchsorted(index.terms, np.concatenate([index.words[k], index.words[-k]])))
         scores = np.bincount(index.item, index.weight * np.isin(index.term, terms), minlength=len(index.ids))
-        found = dict(index.search(terms, np.arange(index.peaks.shape[1]), 0.6))
+        found = dict(index.search(terms, np.arange(index.blocks), 0.6))
         assert set(found) == set(np.flatnonzero(scores >= 0.6).tolist())
+        # Blocks that stay shut hold none of them.
+        opened = index.open_blocks(np.zeros(len(terms), int), terms, 1, 0.6)[0]
+        assert dict(index.search(terms, np.flatnonzero(opened), 0.6)) == found
+
+
+def test_memory_stays_small_with_many_items():
+    items = [(k, prose(k, 30, vocabulary=14_000)) for k in range(4096)]
+    texts = [prose(9000 + k, 400, vocabulary=14_000) + "\n" + items[k * 7][1] for k in range(500)]
+    tracemalloc.start()
+    found = {(row, item) for row, item, *_ in _passages(pa.record_batch({"text": texts}), ItemIndex(items), 0.6, 0.5)}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {(k, k * 7) for k in range(500)}
+    assert peak < 300e6
 
 
 def test_tables_and_no_rows(spark, sf001, odd, no_docs):
