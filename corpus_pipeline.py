@@ -33,14 +33,15 @@ def join_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows without an id come after all others. Texts decide ties, so the choice is always the same.
     """
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
     # Ids can repeat, so the join gets a key for each different row in their place.
-    rows = stored(keyed.select(F.xxhash64("doc_id", "text_key").alias("row"), "*").dropDuplicates(["row"]), "keyed-rows")
+    text_key = F.xxhash64("text")
+    rows = docs.withColumn("row", F.xxhash64("doc_id", text_key))
     classes = ngram_join.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
-    classes = classes.select(F.col("doc_id").alias("row"), F.col("component_id").alias("class"))
+    classes = classes.groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("class"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "row")
-    first = rows.join(classes, "row").groupBy("class").agg(F.min_by("row", order).alias("row"))
-    return rows.join(first, "row", "left_semi").select(docs.columns)
+    keys = rows.select("row", "doc_id", text_key.alias("text_key"))
+    first = keys.join(classes, "row").groupBy("class").agg(F.min_by("row", order).alias("row"))
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from formcast.llm.store import stored
+from formcast.llm.store import remove, stored
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
@@ -30,7 +30,8 @@ def components(links: DataFrame) -> DataFrame:
                    .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
     while True:
-        edges = stored(_star(_star(edges, True), False), "links")
+        before, edges = edges, stored(_star(_star(edges, True), False), "links")
+        remove(before)
         # Done when each node has one link, and no node linked to is itself linked further.
         many = edges.groupBy("a").count().where("count > 1").select("a")
         chained = edges.select(F.col("b").alias("a")).join(edges, "a", "left_semi")

@@ -22,11 +22,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from formcast.llm.components import components
 from formcast.llm.counters import summed_tables
-from formcast.llm.store import small_or_shuffled, stored
+from formcast.llm.store import remove, shuffles_removed, small_or_shuffled, stored
 from formcast.llm.text import Words, lists, mix, slices, window_hashes
 from formcast.session import materialize
 from formcast.sources.tables import read_table
@@ -174,21 +174,23 @@ def _within_reach(near: DataFrame) -> DataFrame:
     return near.drop("members").join(least.where("members > 1"), "gram").where("reach >= least").drop("least")
 
 
-def _candidates(signed: DataFrame, percent: int) -> DataFrame:
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """The leading n-grams that different sets share, for the sets that share enough of theirs.
 
-    ``own`` is about how many n-grams a set has for itself, ``members`` how many sets an n-gram has.
+    ``sets`` has each set once, so an n-gram found twice belongs to two sets. ``own`` is about how
+    many n-grams a set has for itself, ``members`` how many sets an n-gram has.
     """
-    leads = (signed.select("node", F.col("n_shingles").alias("size"), F.posexplode("lead").alias("place", "gram"))
+    leads = (sets.select("node", F.col("n_shingles").alias("size"), F.posexplode("lead").alias("place", "gram"))
              .withColumn("reach", _largest_partner(F.col("size"), F.col("place"), percent)).drop("place"))
-    # Equal sets have the same node, so what only they share is left out here.
-    shared = stored(leads.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                    .where("low < high").select("gram"), "ngram-repeated")
-    near = stored(leads.join(small_or_shuffled(shared), "gram").distinct(), "ngram-shared")
+    # Most n-grams occur once. One shuffle both finds the others and keeps their sets.
+    near = stored(leads.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("gram")))
+                  .where("times > 1").drop("times"), "ngram-shared")
     enough = (near.groupBy("node", "size").count()
               .where(f"count >= {LEAD_SHARED} or size < {2 * LEAD_SHARED}")
               .select("node", (F.col("size") * (100 - percent) / 100 - F.col("count")).cast("int").alias("own")))
-    return stored(_within_reach(_within_reach(near.join(enough, "node"))), "ngram-candidates")
+    found = stored(_within_reach(_within_reach(near.join(enough, "node"))), "ngram-candidates")
+    remove(near)
+    return found
 
 
 def _hub_pairs(near: DataFrame) -> DataFrame:
@@ -231,27 +233,36 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     """
     docs = docs.select("doc_id", "text")
     signed = stored(_signatures(docs, n, percent, _frequency_levels(docs, n)), "ngram-signatures")
-    near = _candidates(signed, percent)
+    distinct = stored(signed.drop("doc_id").dropDuplicates(["node"]), "ngram-sets")
+    rows = stored(signed.select("doc_id", "n_shingles", "node"), "ngram-sizes")
+    remove(signed)
+    near = _candidates(distinct, percent)
+    # From here on only the parities of candidates are needed.
+    bits = stored(distinct.select("node", "bits").join(near.select("node").distinct(), "node", "left_semi"), "ngram-parities")
+    remove(distinct)
 
     # One row of each set is enough; ids can be null.
-    wanted = stored(signed.join(near.select("node").distinct(), "node", "left_semi")
+    wanted = stored(rows.join(near.select("node").distinct(), "node", "left_semi")
                     .groupBy("node").agg(F.min("doc_id").alias("wanted")).select("wanted").distinct(), "ngram-wanted")
-    sets = materialize(_fragments(docs.join(small_or_shuffled(wanted), F.col("doc_id").eqNullSafe(F.col("wanted"))), n)
-                       .repartition("node", "fragment").dropDuplicates(["node", "fragment"]))
+    sets = _fragments(docs.join(small_or_shuffled(wanted), F.col("doc_id").eqNullSafe(F.col("wanted"))), n)
+    with shuffles_removed(docs.sparkSession):
+        sets = materialize(sets.repartition("node", "fragment").dropDuplicates(["node", "fragment"]))
 
-    links = stored(_similar(stored(_hub_pairs(near), "ngram-pairs"), sets, percent), "ngram-links")
+    pairs = stored(_hub_pairs(near), "ngram-pairs")
+    links = stored(_similar(pairs, sets, percent), "ngram-links")
     classes = components(links)
-    bits = signed.select("node", "bits").dropDuplicates(["node"])
-    rest = stored(_similar(stored(_pairs_apart(near, classes, bits, percent), "ngram-pairs"), sets, percent), "ngram-links")
-    classes = components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
+    more_pairs = stored(_pairs_apart(near, classes, bits, percent), "ngram-pairs")
+    more_links = stored(_similar(more_pairs, sets, percent), "ngram-links")
+    classes = components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more_links))
 
-    tied = (signed.select("doc_id", "n_shingles", "node").join(classes, "node", "left")
-            .withColumn("component", F.coalesce("component", "node")))
+    tied = rows.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = tied.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
-    return (tied.join(least, "component", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"),
-                    "node"))
+    found = stored(tied.join(least, "component", "left")
+                   .select("doc_id", "n_shingles",
+                           F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"),
+                           "node"), "ngram-classes")
+    remove(rows, near, bits, wanted, pairs, links, more_pairs, more_links)
+    return found
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

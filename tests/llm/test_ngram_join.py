@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 from formcast.llm import ngram_join
 from formcast.llm.ngram_join import document_classes, near_duplicates
+from formcast.session import shared_dir
 from formcast.sources.tables import read_table
 from tests.llm.conftest import prose
 
@@ -99,3 +101,10 @@ def test_compared_pairs_grow_with_a_group_and_not_with_its_square(spark, monkeyp
         docs = spark.createDataFrame(rows[:size], "doc_id bigint, text string")
         assert found(near_duplicates(docs)) == classes(rows[:size])
     assert compared[1] < 6 * compared[0]
+
+
+def test_only_classes_and_links_stay_in_the_shared_folder(spark, odd_docs):
+    folder = Path(shared_dir(spark).removeprefix("file:")) / "formcast"
+    before = set(folder.glob("*/*"))
+    near_duplicates(odd_docs).count()
+    assert {path.parent.name for path in set(folder.glob("*/*")) - before} == {"ngram-classes", "links"}
